@@ -34,7 +34,7 @@ def landing_key_parts(key: Column) -> dict[str, Column]:
     digits = y.rlike("^[0-9]{1,9}$") & m.rlike("^[0-9]{1,9}$") & d.rlike("^[0-9]{1,9}$")
     shaped = (F.size(parts) >= 6) & (parts.getItem(0) == "raw") & (parts.getItem(1) == "daily") & digits
     text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    date = F.when(shaped, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    date = F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
     dataset = F.when(date.isNotNull(), F.regexp_replace(parts.getItem(5), r"\.csv$", ""))
     return {"upload_date": date, "dataset": dataset}
 

@@ -63,24 +63,25 @@ def previous_model(targets: DataFrame, job_runs: DataFrame, cutoff: dt.date = CU
 
 
 def pending_periods(complete: DataFrame, job_runs: DataFrame, stages=TRAINING_STAGES) -> DataFrame:
-    """Per complete period and training stage: done, ready or blocked."""
-    done = job_runs.select(F.col("job_type").alias("stage"), "biweek").distinct().withColumn("_done", F.lit(True))
-    rows = complete.select(
-        "biweek",
-        "year",
-        "period_num",
-        F.posexplode(F.array(*[F.lit(s) for s in stages])).alias("_pos", "stage"),
+    """Per complete period and training stage: ``done``, ``ready`` or ``blocked``.
+
+    The run log is reduced to one row per period with a done flag per
+    stage, so retried or repeated runs count once; each stage's upstream is
+    the stage before it, and the first stage's is the period being complete.
+    """
+    flags = job_runs.groupBy("biweek").agg(
+        *[F.max(F.col("job_type") == s).alias(f"_d{i}") for i, s in enumerate(stages)]
     )
-    rows = rows.join(F.broadcast(done), ["stage", "biweek"], "left").withColumn(
-        "_done", F.coalesce(F.col("_done"), F.lit(False))
+    rows = complete.select("biweek", "year", "period_num").join(F.broadcast(flags), "biweek", "left")
+    done = [F.coalesce(F.col(f"_d{i}"), F.lit(False)) for i in range(len(stages))]
+    entries = []
+    for i, stage in enumerate(stages):
+        upstream = F.lit(True) if i == 0 else done[i - 1]
+        status = F.when(done[i], "done").when(upstream, "ready").otherwise("blocked")
+        entries.append(F.struct(F.lit(stage).alias("stage"), status.alias("status")))
+    return rows.select("biweek", "year", "period_num", F.explode(F.array(*entries)).alias("_s")).select(
+        "biweek", "year", "period_num", "_s.stage", "_s.status"
     )
-    up = rows.select(
-        "biweek", (F.col("_pos") + 1).alias("_pos"), F.col("_done").alias("_up_done")
-    )
-    rows = rows.join(up, ["biweek", "_pos"], "left")
-    upstream = F.when(F.col("_pos") == 0, F.lit(True)).otherwise(F.coalesce(F.col("_up_done"), F.lit(False)))
-    status = F.when(F.col("_done"), "done").when(upstream, "ready").otherwise("blocked")
-    return rows.select("biweek", "year", "period_num", "stage", status.alias("status"))
 
 
 def evaluation_metrics(evaluations: DataFrame) -> DataFrame:
