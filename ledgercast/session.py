@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution with skew
 # handling, and Arrow for the grouped pandas kernels.
@@ -26,14 +29,31 @@ def build_session(master: str | None = None, app_name: str = "ledgercast", **con
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and stage tables.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` for checkpoints and stage tables.
 
-    Read from ``spark.checkpoint.dir``; jobs never invent a machine-local
-    folder.  Raises when the setting is missing.
+    A local session without the setting gets a folder of its own; a
+    cluster session must name one, since a machine-local folder would not
+    survive the loss of an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        path = tempfile.mkdtemp(prefix="ledgercast-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and return it.
+
+    Used after expensive, non-deterministic-to-recompute steps (such as the
+    per-series fits) so later stages and retried tasks read the saved rows.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
+    return df.checkpoint(eager=True)
