@@ -35,8 +35,12 @@ class SeriesFit:
 
 
 def fit_series_stage(spark: SparkSession, enriched: DataFrame) -> SeriesFit:
-    """Prepare enriched rows, build both series levels and fit every series model."""
-    prepared, powers, effects = fit_prepare_state(spark, enriched)
+    """Prepare enriched rows, build both series levels and fit every series model.
+
+    The enriched rows are checkpointed first: the power fit, the holiday
+    effects and the series all read them, and none should recompute the joins.
+    """
+    prepared, powers, effects = fit_prepare_state(spark, cut_lineage(enriched))
     series = cut_lineage(S.build_series(spark, prepared, ("sales", *CANDIDATE_REGRESSORS)))
     models = cut_lineage(M.fit_series_models(series))
     return SeriesFit(prepared, powers, effects, series, models)
