@@ -378,3 +378,25 @@ def store_holiday_pairs(stores: DataFrame, holidays: DataFrame) -> DataFrame:
     return with_flags.withColumn(
         "holiday_type", masked_type(transferred_type(F.col("type"), F.col("transferred")))
     )
+
+
+def applicable_pairs(stores: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The (store, holiday row) pairs where the holiday reaches the store, with the holiday type.
+
+    Regional and local holidays meet stores by equi-joins on state and city
+    (exact text); a national holiday reaches every store, so those rows pair
+    with all stores.  The holiday slices are calendar-sized and broadcast.
+    """
+    st = stores.select("store_nbr", "city", "state")
+    h = holidays.select(
+        "date",
+        "description",
+        "locale",
+        "locale_name",
+        transferred_type(F.col("type"), F.col("transferred")).alias("holiday_type"),
+    )
+    national = st.crossJoin(F.broadcast(h.where(F.col("locale") == "National")))
+    regional = st.join(F.broadcast(h.where(F.col("locale") == "Regional")), st["state"] == h["locale_name"])
+    local = st.join(F.broadcast(h.where(F.col("locale") == "Local")), st["city"] == h["locale_name"])
+    cols = ["store_nbr", "date", "description", "holiday_type"]
+    return national.select(*cols).unionByName(regional.select(*cols)).unionByName(local.select(*cols))

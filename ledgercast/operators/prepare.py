@@ -97,7 +97,7 @@ def _grid_loglik(counts: DataFrame, grid: DataFrame) -> DataFrame:
 def fit_boxcox_powers(
     spark: SparkSession,
     counts: DataFrame,
-    rounds: int = 6,
+    rounds: int = 4,
     start: float = -4.0,
     stop: float = 4.0,
     points: int = 33,

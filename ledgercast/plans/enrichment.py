@@ -140,7 +140,7 @@ def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and date: the holidays that reach the store."""
-    p = _pairs(spark, data_dir).where(E.any_flag())
+    p = E.applicable_pairs(read_table(spark, data_dir, "stores"), read_table(spark, data_dir, "holidays_events"))
     return p.groupBy("store_nbr", "date").agg(
         F.count(F.lit(1)).alias("n_holidays"),
         F.array_sort(F.array_distinct(F.collect_list("description"))).alias("descriptions"),
