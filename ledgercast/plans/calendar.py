@@ -68,6 +68,12 @@ def cutoff_split(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF_DA
     return H.label_split(sales, cutoff)
 
 
+def write_history_tables(spark: SparkSession, data_dir: str, out_dir: str, cutoff: dt.date = CUTOFF_DATE) -> dict:
+    """Write the history side of the five raw tables under ``out_dir`` (stores whole); returns the paths."""
+    names = ("daily_sales", "store_transactions", "oil_prices", "holidays_events", "stores")
+    return H.write_history({n: read_table(spark, data_dir, n) for n in names}, out_dir, cutoff)
+
+
 def dedupe_rows(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF_DATE) -> DataFrame:
     """Sales rows with whole-row repeats dropped from the live range only."""
     return H.dedupe_live(read_table(spark, data_dir, "daily_sales"), cutoff)
@@ -122,7 +128,7 @@ ENCODE_SERIES_KEY_SQL = """
 SELECT 'family' AS level, family AS raw_key, replace(replace(family, ' ', '_'), '/', '_') AS encoded
 FROM (SELECT DISTINCT family FROM daily_sales)
 UNION ALL
-SELECT 'store', store_nbr::VARCHAR, 'store_' || lpad(store_nbr::VARCHAR, 2, '0')
+SELECT 'store', store_nbr::VARCHAR, printf('store_%02d', store_nbr)
 FROM (SELECT DISTINCT store_nbr FROM daily_sales)
 """
 
