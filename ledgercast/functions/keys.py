@@ -31,9 +31,11 @@ def landing_key_parts(key: Column) -> dict[str, Column]:
     """
     parts = F.split(key, "/")
     y, m, d = parts.getItem(2), parts.getItem(3), parts.getItem(4)
-    digits = y.rlike("^[0-9]{1,9}$") & m.rlike("^[0-9]{1,9}$") & d.rlike("^[0-9]{1,9}$")
+    # Any number of leading zeros is fine; what is left must fit a year, a month and a day.
+    digits = y.rlike("^0*[0-9]{1,4}$") & m.rlike("^0*[0-9]{1,2}$") & d.rlike("^0*[0-9]{1,2}$")
     shaped = (F.size(parts) >= 6) & (parts.getItem(0) == "raw") & (parts.getItem(1) == "daily") & digits
-    text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
+    padded = lambda part, width: F.lpad(F.ltrim(part, F.lit("0")), width, "0")
+    text = F.concat_ws("-", padded(y, 4), padded(m, 2), padded(d, 2))
     date = F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
     dataset = F.when(date.isNotNull(), F.regexp_replace(parts.getItem(5), r"\.csv$", ""))
     return {"upload_date": date, "dataset": dataset}

@@ -242,9 +242,10 @@ def join_transactions(sales: DataFrame, transactions: DataFrame, scope: Scope =
     ``(date, store_nbr)`` unless the planner finds traffic small enough.
     """
     tx = imputed_transactions(transactions, scope)
+    unmatched = F.col("exists_transaction").isNull()  # a matched row's count may be null too: without a median
     return (
         sales.join(tx, [*scope, "date", "store_nbr"], "left")
-        .withColumn("transactions", F.coalesce(F.col("transactions"), F.lit(0.0)))
+        .withColumn("transactions", F.when(unmatched, 0.0).otherwise(F.col("transactions")))
         .withColumn("exists_transaction", F.coalesce(F.col("exists_transaction"), F.lit(0).cast("byte")))
     )
 

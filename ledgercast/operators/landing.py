@@ -100,30 +100,26 @@ def classify_arrivals(events: DataFrame, cutoff: dt.date = CUTOFF_DATE, datasets
     a (day, dataset) pair among events so far, its period was already
     enqueued by an earlier event, or enqueued.
     """
-    m = with_period(manifest(unique_events(events)), cutoff=cutoff)
-    counted = F.col("dataset").isin(*datasets) & F.col("period_idx").isNotNull()
+    every = with_period(manifest(unique_events(events)), cutoff=cutoff)
     pair = Window.partitionBy("period_idx", "upload_date", "dataset").orderBy("event_time", "event_id")
-    m = m.withColumn("_first", F.when(counted, F.row_number().over(pair) == 1).otherwise(False))
     running = Window.partitionBy("period_idx").orderBy("event_time", "event_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     need = P.days_in_period(F.col("period_start"), F.col("period_end")) * len(datasets)
+    # Only live uploads need the windows; all other events have no period and would share one.
+    m = every.where(F.col("period_idx").isNotNull())
+    m = m.withColumn("_first", F.when(F.col("dataset").isin(*datasets), F.row_number().over(pair) == 1).otherwise(False))
     m = m.withColumn("_n", F.sum(F.col("_first").cast("int")).over(running))
     m = m.withColumn("_complete", F.col("_n") >= need)
     m = m.withColumn("_k", F.sum(F.col("_complete").cast("int")).over(running))
     outcome = (
-        F.when(F.col("upload_date").isNull(), "not_a_daily_upload")
-        .when(F.col("upload_date") < F.lit(cutoff), "before_cutoff")
-        .when(~F.col("_complete"), "biweek_incomplete")
-        .when(F.col("_k") > 1, "already_processed")
-        .otherwise("enqueued")
+        F.when(~F.col("_complete"), "biweek_incomplete").when(F.col("_k") > 1, "already_processed").otherwise("enqueued")
     )
-    return m.select(
-        "event_id",
-        "event_time",
-        "key",
-        outcome.alias("outcome"),
-        F.when(F.col("period_idx").isNotNull(), F.col("biweek")).alias("biweek"),
+    live = m.select("event_id", "event_time", "key", outcome.alias("outcome"), "biweek")
+    early = F.when(F.col("upload_date").isNull(), "not_a_daily_upload").otherwise("before_cutoff")
+    rest = every.where(F.col("period_idx").isNull())
+    return live.unionByName(
+        rest.select("event_id", "event_time", "key", early.alias("outcome"), F.lit(None).cast("string").alias("biweek"))
     )
 
 

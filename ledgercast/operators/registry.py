@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.config import CUTOFF_DATE
@@ -84,11 +84,16 @@ def pending_periods(complete: DataFrame, job_runs: DataFrame, stages=TRAINING_ST
     )
 
 
+def _number(value: Column) -> Column:
+    """A JSON number as a double; null for text, even if it reads like a number."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+
+
 def evaluation_metrics(evaluations: DataFrame) -> DataFrame:
     """The evaluation log as one row per evaluation, series and metric."""
     base = ["job_id", "job_type", "complete_timestamp", "model_job_id", "biweek", "env"]
     per_series = F.from_json(
-        F.col("results"), "struct<family: map<string,string>, store: map<string,string>>"
+        F.col("results"), "struct<family: map<string,variant>, store: map<string,variant>>"
     )
     s = evaluations.where(F.col("job_type") == "eval-sarimax").select(*base, per_series.alias("_r"))
     levels = F.array(
@@ -98,15 +103,15 @@ def evaluation_metrics(evaluations: DataFrame) -> DataFrame:
     s = s.select(*base, F.explode(levels).alias("_l")).select(
         *base, F.col("_l.level").alias("level"), F.explode(F.col("_l.m")).alias("series_key", "_v")
     )
-    s = s.select(*base, "level", "series_key", F.lit("rmse").alias("metric"), F.col("_v").try_cast("double").alias("value"))
+    s = s.select(*base, "level", "series_key", F.lit("rmse").alias("metric"), _number(F.col("_v")).alias("value"))
     e = evaluations.where(F.col("job_type") == "eval-xgboost").select(
         *base,
         F.lit("ensemble").alias("level"),
         F.lit("all").alias("series_key"),
         F.lit("rmsle").alias("metric"),
-        F.get_json_object("results", "$.rmsle").try_cast("double").alias("value"),
+        _number(F.from_json("results", "struct<rmsle: variant>")["rmsle"]).alias("value"),
     )
-    return s.unionByName(e).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return s.unionByName(e).where(F.col("value").isNotNull())
 
 
 def metric_rollup(evaluations: DataFrame, minutes: int = 5) -> DataFrame:

@@ -129,7 +129,8 @@ def seasonal_naive_forecast(series: DataFrame, steps: DataFrame, cutoff: dt.date
     s = steps.select(*SERIES_KEYS, "date", "h", ((F.col("h") - 1) % 7 + 1).alias("pos"))
     s = s.join(seeds, [*SERIES_KEYS, "pos"]).join(last, list(SERIES_KEYS))
     run = Window.partitionBy(*SERIES_KEYS).orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return s.select(*SERIES_KEYS, "date", "h", (F.col("u_last") + F.sum("d").over(run)).alias("forecast"))
+    known = F.count_if(F.col("d").isNull()).over(run) == 0  # each step builds on the one before: a gap stays
+    return s.select(*SERIES_KEYS, "date", "h", F.when(known, F.col("u_last") + F.sum("d").over(run)).alias("forecast"))
 
 
 # ---------------------------------------------------------------- earlier-value lookups

@@ -102,9 +102,10 @@ WITH k AS (
 d AS (
   SELECT event_id, event_time, key, p,
          CASE WHEN len(p) >= 6 AND p[1] = 'raw' AND p[2] = 'daily'
-                   AND regexp_full_match(p[3], '[0-9]{1,9}') AND regexp_full_match(p[4], '[0-9]{1,9}')
-                   AND regexp_full_match(p[5], '[0-9]{1,9}')
-              THEN try_cast(printf('%04d-%02d-%02d', p[3]::BIGINT, p[4]::BIGINT, p[5]::BIGINT) AS DATE) END
+                   AND regexp_full_match(p[3], '0*[0-9]{1,4}') AND regexp_full_match(p[4], '0*[0-9]{1,2}')
+                   AND regexp_full_match(p[5], '0*[0-9]{1,2}')
+              THEN try_cast(lpad(ltrim(p[3], '0'), 4, '0') || '-' || lpad(ltrim(p[4], '0'), 2, '0') || '-'
+                            || lpad(ltrim(p[5], '0'), 2, '0') AS DATE) END
            AS upload_date
   FROM k
 )

@@ -94,7 +94,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both boosted-tree regressors fitted on the feature table, with their training predictions."""
     table, _ = _feature_table(spark, data_dir)
-    models = EN.fit_trees(table)
+    models = EN.fit_trees(EN.training_rows(table))
     names = [f"pred_seed{s}" for s in EN.TREE_SEEDS]
     return EN.predict_trees(models, table, names).select(
         "date", F.col("store_key").alias("store_nbr"), F.col("family_key").alias("family"), "label", *names

@@ -22,6 +22,7 @@ from ledgercast.operators import prepare as PR
 from ledgercast.operators import series as S
 from ledgercast.plans.enrichment import ENRICH_SALES_SQL, enrich_sales
 from ledgercast.plans.prepare import enriched_history, fit_prepare_state
+from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import read_table
 
 # Power used by the stand-in log-error score, and the stand-in stacker.
@@ -150,7 +151,7 @@ def one_hot_fitted(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF_
 
 def align_features(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF_DATE) -> DataFrame:
     """Live rows encoded against the training vocabulary: the active feature names, in order."""
-    vocab = one_hot_fitted(spark, data_dir, cutoff)
+    vocab = cut_lineage(one_hot_fitted(spark, data_dir, cutoff))  # eight joins read it
     live = FE.categorical_rows(
         read_table(spark, data_dir, "daily_sales").where(F.col("date") >= F.lit(cutoff)),
         read_table(spark, data_dir, "stores"),
@@ -251,11 +252,11 @@ seeds AS (SELECT level, series_key, 8 - r AS pos, d FROM hist WHERE n >= 8 AND r
 last AS (SELECT level, series_key, u AS u_last FROM hist WHERE n >= 8 AND r = 1),
 steps AS (SELECT * FROM ({FORECAST_HORIZON_SQL}) WHERE biweek = '{FIRST_LIVE_LABEL}')
 SELECT st.level, st.series_key, st.date, st.h,
-       last.u_last + sum(seeds.d) OVER (PARTITION BY st.level, st.series_key ORDER BY st.h
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS forecast
+       CASE WHEN count(*) FILTER (seeds.d IS NULL) OVER run = 0 THEN last.u_last + sum(seeds.d) OVER run END AS forecast
 FROM steps st
 JOIN seeds ON seeds.level = st.level AND seeds.series_key = st.series_key AND seeds.pos = (st.h - 1) % 7 + 1
 JOIN last ON last.level = st.level AND last.series_key = st.series_key
+WINDOW run AS (PARTITION BY st.level, st.series_key ORDER BY st.h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 _RAW_MEANS_SQL = f"""

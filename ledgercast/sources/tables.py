@@ -8,8 +8,7 @@ into the high oil-price regime.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,21 +141,22 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-_READS: dict = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` conformed to its declared schema.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, conformed to its declared schema.
 
-    The lazy DataFrame is reused within a session, so building a plan that
-    reads a table in several branches resolves the file only once.
+    The files are listed anew on each call, so rows added since the last one are seen.
     """
-    key = (id(spark), os.path.abspath(data_dir), name)
-    df = _READS.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = _conform(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")), SCHEMAS[name])
-        _READS[key] = df
-    return df
+    return _conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name])
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job may have written at ``path``, on any file system Spark reads; empty if it has not."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
