@@ -54,11 +54,6 @@ PREPARED_COLUMNS = (
 # ---------------------------------------------------------------- Box-Cox fit
 
 
-def _transformed(x: Column, lam: Column) -> Column:
-    logx = F.log(x)
-    return F.when(lam == 0, logx).otherwise(F.expm1(lam * logx) / lam)
-
-
 def value_counts(df: DataFrame, columns: Sequence[str] = POWER_COLUMNS) -> DataFrame:
     """``(column_name, value, weight)`` for the strictly positive values of each column.
 
@@ -72,26 +67,25 @@ def value_counts(df: DataFrame, columns: Sequence[str] = POWER_COLUMNS) -> DataF
     return v.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _grid_loglik(counts: DataFrame, grid: DataFrame) -> DataFrame:
-    """Box-Cox log-likelihood of each (column, power) pair, with a centred variance."""
-    pairs = counts.join(F.broadcast(grid), "column_name")
-    y = _transformed(F.col("value"), F.col("lmbda"))
-    w = F.col("weight")
-    means = pairs.groupBy("column_name", "lmbda").agg(
-        (F.sum(w * y) / F.sum(w)).alias("mu"),
-        F.sum(w).alias("n"),
-        F.sum(w * F.log("value")).alias("sum_log"),
-    )
-    centred = pairs.join(F.broadcast(means), ["column_name", "lmbda"]).groupBy("column_name", "lmbda").agg(
-        (F.sum(w * F.pow(y - F.col("mu"), 2)) / F.first("n")).alias("var"),
-        F.first("n").alias("n"),
-        F.first("sum_log").alias("sum_log"),
-    )
-    return centred.select(
-        "column_name",
-        "lmbda",
-        ((F.col("lmbda") - 1) * F.col("sum_log") - F.col("n") / 2 * F.log("var")).alias("llf"),
-    )
+def _best_powers(counts: DataFrame, grids: dict[str, list[float]], log_means: dict[str, float]) -> dict[str, float]:
+    """The power of each column's grid with the highest Box-Cox likelihood, in one pass over the value counts.
+
+    Values are divided by their geometric mean ``g`` first.  The likelihood then
+    depends on the power only through the variance of ``((v / g)^λ - 1) / λ``.
+    """
+    column, tried, log_mean = F.col("column_name"), F.lit(None).cast("array<double>"), F.lit(None).cast("double")
+    for c, grid in grids.items():
+        tried = F.when(column == c, F.array(*[F.lit(lam) for lam in grid])).otherwise(tried)
+        log_mean = F.when(column == c, F.lit(log_means[c])).otherwise(log_mean)
+    pairs = counts.where(column.isin(list(grids))).select("column_name", "weight", (F.log("value") - log_mean).alias("x"), F.explode(tried).alias("lmbda"))
+    lam = F.col("lmbda")
+    pairs = pairs.withColumn("y", F.when(lam == 0, F.col("x")).otherwise(F.expm1(lam * F.col("x")) / lam))
+    w, y = F.col("weight"), F.col("y")
+    n = F.sum(w)
+    variance = F.sum(w * y * y) / n - F.pow(F.sum(w * y) / n, 2)
+    spread = pairs.groupBy("column_name", "lmbda").agg(variance.alias("variance"))
+    best = spread.where((F.col("variance") > 0) & ~F.isnan("variance")).groupBy("column_name").agg(F.min_by("lmbda", "variance").alias("best"))
+    return {r["column_name"]: r["best"] for r in best.collect()}
 
 
 def fit_boxcox_powers(
@@ -104,49 +98,35 @@ def fit_boxcox_powers(
 ) -> dict[str, float | None]:
     """Maximum-likelihood power per column of ``counts`` (see :func:`value_counts`).
 
-    Starts from an even grid on ``[start, stop]``, slides it while the best
-    power lies on an edge, then narrows around the best point tenfold per
-    round; the final step is ``(stop - start) / (points - 1) / 10**rounds``.
+    Starts from an even grid on ``[start, stop]``, moves to a grid twice as wide
+    while the best power lies on an edge, then narrows around the best point
+    tenfold per round until the step is ``(stop - start) / (points - 1) / 10**rounds``.
     Columns with fewer than two values or a single distinct value get None.
     """
+    w = F.col("weight")
     stats = counts.groupBy("column_name").agg(
-        F.sum("weight").alias("n"), F.count(F.lit(1)).alias("n_distinct")
-    ).collect()
-    fit = {r["column_name"]: None for r in stats}
-    live = [r["column_name"] for r in stats if r["n"] >= 2 and r["n_distinct"] >= 2]
-    if not live:
-        return fit
+        F.sum(w).alias("n"), F.count(F.lit(1)).alias("n_distinct"), (F.sum(w * F.log("value")) / F.sum(w)).alias("log_mean")
+    )
+    stats = {r["column_name"]: r for r in stats.collect()}
+    fit: dict[str, float | None] = dict.fromkeys(stats)
+    live = [c for c, r in stats.items() if r["n"] >= 2 and r["n_distinct"] >= 2]
     step = (stop - start) / (points - 1)
     final = step / 10**rounds
     grids = {c: [start + i * step for i in range(points)] for c in live}
-    widths = {c: step for c in live}
-    best: dict[str, float] = {}
-    for _ in range(rounds + 8):
-        rows = [(c, float(lam)) for c, lams in grids.items() for lam in lams]
-        grid = spark.createDataFrame(rows, "column_name string, lmbda double")
-        ll = _grid_loglik(counts.where(F.col("column_name").isin(list(grids))), grid)
-        top = ll.where(~F.isnan("llf") & F.col("llf").isNotNull()).groupBy("column_name").agg(
-            F.max_by("lmbda", "llf").alias("best")
-        )
-        found = {r["column_name"]: r["best"] for r in top.collect()}
-        nxt = {}
-        for c, lams in grids.items():
-            b = found.get(c)
-            if b is None:
-                continue
-            best[c] = b
-            w = widths[c]
-            on_edge = b in (min(lams), max(lams))
-            if on_edge and w == step and abs(b) < 50:
-                # Best on an edge of the coarse grid: slide the grid and look again.
-                nxt[c] = [b + (i - points // 2) * step for i in range(points)]
-            elif w > final * 1.5:
-                widths[c] = w / 10
-                nxt[c] = [b + (i - 10) * widths[c] for i in range(21)]
-        if not nxt:
-            break
-        grids = nxt
-    fit.update(best)
+    steps, narrowing = dict.fromkeys(live, step), set()
+    while grids:
+        found = _best_powers(counts, grids, {c: stats[c]["log_mean"] for c in grids})
+        wider = {}
+        for c, best in found.items():
+            fit[c] = best
+            if c not in narrowing and best in (grids[c][0], grids[c][-1]):
+                steps[c] *= 2
+                wider[c] = [best + (i - points // 2) * steps[c] for i in range(points)]
+            elif steps[c] > final * 1.5:
+                narrowing.add(c)
+                steps[c] /= 10
+                wider[c] = [best + (i - 10) * steps[c] for i in range(21)]
+        grids = wider
     return fit
 
 

@@ -174,3 +174,20 @@ def rmse_per_series(pairs: DataFrame, actual: str = "actual", forecast: str = "f
     return pairs.groupBy(*SERIES_KEYS).agg(
         F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n_dates")
     )
+
+
+def accuracy(series: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Per series: the root mean squared error of ``fitted`` and of the value seven rows earlier, on the rows that have both.
+
+    ``skill`` is the share of the naive error that the model saves, null where
+    that error is 0.
+    """
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+    rows = series.join(fitted, [*SERIES_KEYS, "date"], "left")
+    rows = rows.select(*SERIES_KEYS, "sales", "fitted", F.lag("sales", 7).over(w).alias("naive"), F.row_number().over(w).alias("t"))
+    scored = (F.col("t") >= 9) & F.col("sales").isNotNull() & F.col("naive").isNotNull()
+    error = lambda guess: F.sqrt(F.avg(F.when(scored, F.pow(F.col("sales") - F.nanvl(guess, F.lit(None)), 2))))
+    errors = rows.groupBy(*SERIES_KEYS).agg(
+        F.count_if(scored).alias("n_dates"), error("fitted").alias("model_rmse"), error("naive").alias("naive_rmse")
+    )
+    return errors.withColumn("skill", F.when(F.col("naive_rmse") > 0, 1 - F.col("model_rmse") / F.col("naive_rmse")))

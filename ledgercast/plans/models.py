@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,12 @@ from ledgercast.config import CANDIDATE_REGRESSORS, CUTOFF_DATE
 from ledgercast.operators import ensemble as EN
 from ledgercast.operators import features as FE
 from ledgercast.operators import models as M
+from ledgercast.operators import prepare as PR
 from ledgercast.operators import series as S
+from ledgercast.operators.registry import first_live_idx
+from ledgercast.plans.ingest import SCOPE, ingest_period
 from ledgercast.plans.prepare import enriched_history, fit_prepare_state
-from ledgercast.session import cut_lineage
+from ledgercast.session import checkpoint_root, cut_lineage, stored
 
 
 @dataclass
@@ -78,11 +82,28 @@ def fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.fitted_values(fit.series, fit.models)
 
 
+def series_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: the fitted model's one-step error on its history beside that of the value seven rows earlier."""
+    fit = _history_fit(spark, data_dir)
+    return S.accuracy(fit.series, M.fitted_values(fit.series, fit.models))
+
+
+def forecast_series_fitted(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF_DATE) -> DataFrame:
+    """Forecast of every modelled series over the first live period, given the regressors observed in it."""
+    fit = _history_fit(spark, data_dir, cutoff)
+    rows = ingest_period(spark, data_dir, cutoff).where(24 * F.col("year") + F.col("period_num") - 1 == first_live_idx(cutoff))
+    prepared, _ = PR.prepare_with(rows, fit.powers, fit.effects, scope=SCOPE)
+    live = cut_lineage(S.build_series(spark, prepared, CANDIDATE_REGRESSORS))
+    steps = S.forecast_steps(live, cutoff).join(live, [*S.SERIES_KEYS, "date"])
+    return M.forecast_series(fit.models.where(F.col("status") == "ok"), steps)
+
+
 def _feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     fit = _history_fit(spark, data_dir)
     rows = features_for(fit.prepared, M.fitted_values(fit.series, fit.models))
     vocab = EN.fit_features(rows)
-    return cut_lineage(EN.feature_table(vocab, rows)), vocab
+    path = f"{checkpoint_root(spark)}/features-{uuid4().hex}"
+    return stored(EN.feature_table(vocab, rows), path), vocab
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +115,19 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both boosted-tree regressors fitted on the feature table, with their training predictions."""
     table, _ = _feature_table(spark, data_dir)
-    models = EN.fit_trees(EN.training_rows(table))
+    models = EN.fit_trees(EN.training_rows(table, len(EN.TREE_SEEDS)).persist())
     names = [f"pred_seed{s}" for s in EN.TREE_SEEDS]
     return EN.predict_trees(models, table, names).select(
         "date", F.col("store_key").alias("store_nbr"), F.col("family_key").alias("family"), "label", *names
     )
 
 
+def ensemble_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature counts in each of the two fitted tree models."""
+    table, vocab = _feature_table(spark, data_dir)
+    return EN.importances(EN.fit_trees(EN.training_rows(table, len(EN.TREE_SEEDS)).persist()), vocab)
+
+
 def fit_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked ensemble fitted on the feature table: base, stacked predictions and weights."""
     table, _ = _feature_table(spark, data_dir)

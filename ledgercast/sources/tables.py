@@ -8,6 +8,8 @@ into the high oil-price regime.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,12 +167,22 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
+# Daily files quote a quote by doubling it; blanks and line breaks inside values belong to them.
+DAILY_CSV = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+
+
+def daily_path(root: str, day: dt.date, dataset: str) -> str:
+    """Where a day's upload of one dataset lies under ``root``."""
+    return f"{root}/raw/daily/{day:%Y/%m/%d}/{dataset}.csv"
+
+
 def read_daily_csv(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """Read headered daily CSV uploads of one table with its declared schema.
+    """Read headered daily CSV uploads of one table with its declared schema, and the day of each row's file.
 
     ``paths`` is the explicit list of day files (raw day folders carry no
     ``key=value`` partitioning, so the list is the partition pruning).
     """
     schema = SCHEMAS[table]
-    df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(paths)
-    return _conform(df, schema)
+    df = spark.read.schema(schema).options(**DAILY_CSV).csv(paths)
+    day = F.regexp_extract("_metadata.file_path", r"/raw/daily/(\d+/\d+/\d+)/", 1)
+    return _conform(df.withColumn("file_day", F.to_date(day, "yyyy/MM/dd")), T.StructType([*schema.fields, T.StructField("file_day", T.DateType())]))
