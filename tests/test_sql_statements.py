@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgercast.plans import audit as A
 from ledgercast.plans import calendar as C
 from ledgercast.plans import landing as L
 from ledgercast.plans import prepare as PQ
@@ -12,6 +13,8 @@ from ledgercast.streaming import landing as ST
 from tests.oracle import assert_same
 
 CASES = [
+    (A.audit_join_keys, A.AUDIT_JOIN_KEYS_SQL),
+    (A.stale_models, A.STALE_MODELS_SQL),
     (C.assign_period, C.ASSIGN_PERIOD_SQL),
     (C.period_labels, C.PERIOD_LABELS_SQL),
     (C.encode_series_key, C.ENCODE_SERIES_KEY_SQL),
