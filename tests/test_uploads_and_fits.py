@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from ledgercast.operators import models, prepare, series
+from ledgercast.operators import ensemble, models, prepare, series
 from ledgercast.plans import uploads
 from ledgercast.sources.tables import daily_path
 
@@ -82,3 +82,17 @@ def test_accuracy_counts_rows_with_both_values(spark):
     fitted = spark.createDataFrame([(*row[:3], 1.0 + (row[3] or 0.0)) for row in rows], "level string, series_key string, date date, fitted double")
     # Rows 9 to 20, without the gap and the row seven later; the series repeats each week.
     assert series.accuracy(table, fitted).first()[2:] == (10, 1.0, 0.0, None)
+
+
+def test_every_feature_has_a_name_and_an_importance(spark):
+    kinds = list(ensemble.CATEGORIES)
+    rows = [(DAY, i, "f", float(i % 2) * 4, *[0.0] * len(ensemble.NUMERIC_FEATURES), *[None if i == 0 else str(i % 2)] * len(kinds)) for i in range(60)]
+    table = spark.createDataFrame(rows, "date date, store_key long, family_key string, label double, " + ", ".join([f"{c} double" for c in ensemble.NUMERIC_FEATURES] + [f"{c} string" for c in kinds]))
+    vocabulary = ensemble.fit_features(table)
+    encoded = ensemble.feature_table(vocabulary, table).orderBy("store_key")
+    names = ensemble.feature_names(vocabulary)
+    first, second = (row["features"] for row in encoded.take(2))
+    assert first.size == len(names) and first.numNonzeros() == 0  # null sets no indicator
+    assert {names[i] for i in second.toArray().nonzero()[0]} == {f"{c}_1" for c in kinds}
+    found = ensemble.importances(ensemble.fit_trees(encoded, n_trees=2), vocabulary).groupBy("seed").agg({"importance": "sum", "feature": "count"}).collect()
+    assert sorted((row["seed"], row["count(feature)"], round(row["sum(importance)"], 6)) for row in found) == [(seed, len(names), 1.0) for seed in ensemble.TREE_SEEDS]
