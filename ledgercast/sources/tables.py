@@ -151,10 +151,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name])
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
     """A table that a job may have written at ``path``, on any file system Spark reads; empty if it has not."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
