@@ -15,7 +15,7 @@ import bz2
 import lzma
 import re
 import zlib
-from collections import deque
+from collections import Counter, deque
 from hashlib import blake2b
 from urllib.parse import unquote_to_bytes
 
@@ -100,19 +100,21 @@ def _inner(text: str, room: int):
                 continue
 
 
+def _values(text: str) -> Counter:
+    """How often a layer shows each secret, as (rank, kind, value)."""
+    return Counter((rank, kind, text[start:end]) for start, rank, kind, end in _scan(text))
+
+
 def scan(text: str | None) -> tuple[list[tuple[int, int, str, int]], list[tuple[int, int, str, int]]]:
     """Secrets in the text itself, and those that only decoding shows; both sorted, in code points, ends exclusive."""
     text = text or ""
     base = sorted(_scan(text))
-    hidden, shown = set(), {text[start:end] for start, _, _, end in base}
+    hidden = set()
     seen = {blake2b(text.encode(), digest_size=16).digest()}
     work = deque([(text, None)])
     room = MAX_DECODED
     while work:
         layer, place = work.popleft()
-        if place:  # a secret that an outer layer shows already is not hidden
-            found = [(rank, kind, layer[start:end]) for start, rank, kind, end in _scan(layer)]
-            hidden.update((place[0], rank, kind, place[1]) for rank, kind, value in found if value not in shown)
         for start, end, data in _inner(layer, room):
             decoded = _as_text(data) if room > 0 else None
             origin = place or (start, end)
@@ -121,6 +123,8 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, str, int]], list[tuple[
             seen.add(key)
             room -= len(data)
             work.append((decoded, origin))
+            if found := _values(decoded):  # what the encoded part shows as it stands is not hidden; a further copy is
+                hidden.update((origin[0], rank, kind, origin[1]) for rank, kind, _ in found - _values(layer[start:end]))
     return base, sorted(hidden.difference(base))
 
 
