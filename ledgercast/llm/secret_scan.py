@@ -1,9 +1,8 @@
 """Secrets in texts, also inside encoded and compressed parts.
 
-A worklist starts with the text. Each layer is scanned for secrets and for
-parts that decode: percent escapes, Unicode escapes and base64, whose bytes may
-be compressed. What decodes becomes a layer of its own, until nothing new
-appears; a digest of each layer stops cycles. A secret of an inner layer is
+The text is the first layer. Each layer is scanned for secrets and for parts
+that decode: percent escapes, Unicode escapes and base64, whose bytes may be
+compressed. What decodes becomes a layer of its own, until nothing new appears; a digest of each layer stops cycles. A secret of an inner layer is
 reported at the place of the encoded part in the text itself.
 """
 
@@ -15,7 +14,7 @@ import bz2
 import lzma
 import re
 import zlib
-from collections import Counter, deque
+from collections import Counter
 from hashlib import blake2b
 from urllib.parse import unquote_to_bytes
 
@@ -38,7 +37,7 @@ ESCAPES = re.compile(r"(?<!\S)(?=\S*(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&\#[0
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&\#x([0-9A-Fa-f]{1,6});|&\#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
-# Memory for all layers of one text: what decompresses beyond it is read up to there.
+# Memory for one compressed layer: what decompresses beyond it is read up to there.
 MAX_DECODED = 64 << 20
 
 
@@ -57,7 +56,7 @@ def _character(m: re.Match) -> str:
     return chr(code) if code < 0x110000 else m[0]
 
 
-def _expanded(data: bytes, room: int) -> bytes:
+def _expanded(data: bytes) -> bytes:
     """``data`` without its compression, if it has one of the known heads."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
         reader = zlib.decompressobj(47)
@@ -68,21 +67,12 @@ def _expanded(data: bytes, room: int) -> bytes:
     else:
         return data
     try:
-        return reader.decompress(data, room)
+        return reader.decompress(data, MAX_DECODED)
     except (zlib.error, OSError, EOFError, lzma.LZMAError):
         return data
 
 
-def _as_text(data: bytes) -> str | None:
-    """Decoded bytes as text, or null where they are none: chance base64 gives control characters or broken UTF-8."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
-
-
-def _inner(text: str, room: int):
+def _inner(text: str):
     """(start, end, decoded text) of the parts of a layer that decode."""
     if "%" in text:
         for m in PERCENT.finditer(text):
@@ -95,7 +85,7 @@ def _inner(text: str, room: int):
         part = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(part) % 4 != 1:
             try:
-                yield m.start(), m.end(), _expanded(base64.b64decode(part + "=" * (-len(part) % 4)), room)
+                yield m.start(), m.end(), _expanded(base64.b64decode(part + "=" * (-len(part) % 4)))
             except binascii.Error:
                 continue
 
@@ -111,20 +101,21 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, str, int]], list[tuple[
     base = sorted(_scan(text))
     hidden = set()
     seen = {blake2b(text.encode(), digest_size=16).digest()}
-    work = deque([(text, None)])
-    room = MAX_DECODED
+    work = [(text, None, _inner(text))]  # one layer inside the other; only these are in memory
     while work:
-        layer, place = work.popleft()
-        for start, end, data in _inner(layer, room):
-            decoded = _as_text(data) if room > 0 else None
-            origin = place or (start, end)
-            if decoded is None or (key := blake2b(data + repr(origin).encode(), digest_size=16).digest()) in seen:
-                continue
-            seen.add(key)
-            room -= len(data)
-            work.append((decoded, origin))
-            if found := _values(decoded):  # what the encoded part shows as it stands is not hidden; a further copy is
-                hidden.update((origin[0], rank, kind, origin[1]) for rank, kind, _ in found - _values(layer[start:end]))
+        layer, place, parts = work[-1]
+        start, end, data = next(parts, (0, 0, None))
+        if data is None:
+            work.pop()
+            continue
+        origin = place or (start, end)
+        if (key := blake2b(data + repr(origin).encode(), digest_size=16).digest()) in seen:
+            continue
+        seen.add(key)
+        decoded = data.decode(errors="replace")  # bytes that are no text don't hide the text beside them
+        if found := _values(decoded):  # what the encoded part shows as it stands is not hidden; a further copy is
+            hidden.update((origin[0], rank, kind, origin[1]) for rank, kind, _ in found - _values(layer[start:end]))
+        work.append((decoded, origin, _inner(decoded)))
     return base, sorted(hidden.difference(base))
 
 
