@@ -9,13 +9,13 @@ reported at the place of the encoded part in the text itself.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from collections import Counter
 from hashlib import blake2b
+from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -36,6 +36,15 @@ PERCENT = re.compile(r"(?<!\S)(?=\S*%[0-9A-Fa-f]{2})\S+")
 ESCAPES = re.compile(r"(?<!\S)(?=\S*(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&\#[0-9x]))\S+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&\#x([0-9A-Fa-f]{1,6});|&\#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 over several lines, whose ends may be written as escapes; the last line has nothing but closing marks behind it.
+LINE_END = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+")
+WRAPPED = re.compile(
+    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_-])(?!(?<=\\)n))[A-Za-z0-9+/_-]{16,}+"
+    rf"(?:{LINE_END.pattern}[A-Za-z0-9+/_-]++(?![\x20\t]*\w))+={{0,2}}"
+)
+# How base64 starts if its bytes are compressed by gzip, zlib, bzip2 or xz.
+COMPRESSED = re.compile(r"H4sI|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r])|Qlpo|[/_]Td6WFoA")
+MARK = re.compile(r"[/_-]")
 
 # Memory for one compressed layer: what decompresses beyond it is read up to there.
 MAX_DECODED = 64 << 20
@@ -81,13 +90,37 @@ def _inner(text: str):
         for m in ESCAPES.finditer(text):
             pairs = ESCAPE.sub(_character, m[0]).encode("utf-16-le", "surrogatepass")  # two escapes may make one character
             yield m.start(), m.end(), pairs.decode("utf-16-le", "replace").encode()
+    joined = 0  # end of the last lines of one width, which are not read one by one
+    blocks = WRAPPED.finditer(text)
+    block = next(blocks, None)
     for m in BASE64.finditer(text):
-        part = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(part) % 4 != 1:
-            try:
-                yield m.start(), m.end(), _expanded(base64.b64decode(part + "=" * (-len(part) % 4)))
-            except binascii.Error:
-                continue
+        while block and block.start() < m.end():
+            lines = LINE_END.split(block[0].rstrip("="))
+            for at, data in _decoded(lines):
+                yield block.start(), block.end(), data
+            if {len(line) for line in lines[:-1]} == {len(lines[0])} and len(lines[-1]) <= len(lines[0]):
+                joined = block.end()
+            block = next(blocks, None)
+        if m.start() >= joined:
+            for at, data in _decoded([m[0].rstrip("=")]):
+                yield m.start() + at, m.end(), data
+
+
+def _decoded(lines: list[str]):
+    """(start, bytes) of joined lines of base64 and of the pieces behind their marks and line ends.
+
+    Pieces whose starts are a multiple of four characters apart decode to the
+    same bytes, so the first of them is enough unless a later one is compressed.
+    """
+    run = "".join(lines)
+    starts = {*accumulate(map(len, lines[:-1]), initial=0), *(m.end() for m in MARK.finditer(run))}
+    done = set()
+    for at in sorted(starts):
+        if at and len(run) - at < 16 or at % 4 in done and not COMPRESSED.match(run, at):
+            continue
+        done.add(at % 4)
+        part = run[at : len(run) - ((len(run) - at) % 4 == 1)].replace("-", "+").replace("_", "/")
+        yield at, _expanded(base64.b64decode(part + "=" * (-len(part) % 4)))
 
 
 def _values(text: str) -> Counter:
