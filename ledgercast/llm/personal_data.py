@@ -44,7 +44,7 @@ CLOSING = ".,;:!?)\"'"
 MATCHES = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
-MIN_SUPPORT = 5  # different known instances beside a context word
+MIN_SUPPORT = 5  # different instances beside a context word, known or believed
 MIN_CONFIDENCE = 0.9
 ROUNDS = 3
 
@@ -154,20 +154,21 @@ def learned_instances(tokens: DataFrame) -> DataFrame:
     edges = materialise(edges)
     kinds = F.array(*[F.lit(kind) for kind in PATTERNS])
     certain = edges.where(F.col("known").isNotNull() | (F.size("possible") == 0))
-    certain = certain.groupBy("context").agg(F.count("*").alias("n_certain"), *[F.count_if(F.col("known") == kind).alias(kind) for kind in PATTERNS])
-    seeds = certain.select("context", "n_certain", F.explode(F.arrays_zip(kinds, F.array(*PATTERNS)).cast("array<struct<kind:string,n_known:long>>")).alias("k"))
-    seeds = seeds.select("context", "n_certain", "k.*").where("n_known > 0")
+    certain = materialise(certain.groupBy("context").agg(F.count("*").alias("n_certain"), *[F.count_if(F.col("known") == kind).alias(kind) for kind in PATTERNS]))
+    seeds = certain.select("context", F.explode(F.arrays_zip(kinds, F.array(*PATTERNS)).cast("array<struct<kind:string,n_known:long>>")).alias("k"))
+    seeds = seeds.select("context", "k.*").where("n_known > 0")
     open_ = edges.where(F.col("known").isNull()).select("token", "context", F.explode("possible").alias("kind"))
 
     belief = None
     for _ in range(ROUNDS):
         scored = seeds.withColumn("extra", F.lit(0.0))
-        if belief is not None:
+        if belief is not None:  # what earlier rounds found supports contexts as the seeds do, also those without any seed
             extra = open_.join(belief, ["token", "kind"]).groupBy("context", "kind").agg(F.sum("belief").alias("more"))
-            scored = seeds.join(extra, ["context", "kind"], "left").withColumn("extra", F.coalesce("more", F.lit(0.0)))
-        good = scored.where(F.col("n_known") >= MIN_SUPPORT).select(
-            "context", "kind", ((F.col("n_known") + F.col("extra")) / (F.col("n_certain") + F.col("extra"))).alias("confidence")
-        )
+            scored = seeds.join(extra, ["context", "kind"], "full")
+            scored = scored.select("context", "kind", F.coalesce("n_known", F.lit(0)).alias("n_known"), F.coalesce("more", F.lit(0.0)).alias("extra"))
+        support = F.col("n_known") + F.col("extra")
+        good = scored.where(support >= MIN_SUPPORT).join(certain.select("context", "n_certain"), "context", "left")
+        good = good.select("context", "kind", (support / (F.coalesce("n_certain", F.lit(0)) + F.col("extra"))).alias("confidence"))
         good = good.where(F.col("confidence") >= MIN_CONFIDENCE)
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(0.001)))))
         belief = materialise(open_.join(good, ["context", "kind"]).groupBy("token", "kind").agg((1 - doubt).alias("belief")))
