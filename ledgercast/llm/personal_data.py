@@ -37,8 +37,12 @@ LOOSE = {
     "card": r"^[0-9X*](?:[\x20.-]?[0-9X*]){11,18}$",
     "phone": r"^\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,14}$",
 }
-# A token with a digit or an at sign; numbers parted by single blanks are one token.
-IDENTIFIER = r"(?<!\S)(?:[(+]{0,2}[0-9][0-9().-]*+(?:\x20[(]?[0-9][0-9().-]*+)*+(?=[.,;:!?)]*+(?!\S))|[^\s0-9@]*+[0-9@]\S*+)"
+# A token with a digit or an at sign, also a written one; numbers parted by single blanks are one token.
+WRITTEN_AT = r"[(\[]at[)\]]"
+IDENTIFIER = (
+    r"(?<!\S)(?:[(+]{0,2}[0-9][0-9().-]*+(?:\x20[(]?[0-9][0-9().-]*+)*+(?=[.,;:!?)]*+(?!\S))|[^\s0-9@]*+[0-9@]\S*+"
+    rf"|[^\s(\[]*+(?:(?!{WRITTEN_AT})[(\[][^\s(\[]*+)*+{WRITTEN_AT}\S*+)"
+)
 CLOSING = ".,;:!?)\"'"
 
 MATCHES = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
@@ -126,7 +130,7 @@ def mentions(text: Column) -> Column:
         sides = F.array(F.concat(F.lit("before "), _edge_word(m["before"], True)), F.concat(F.lit("after "), _edge_word(m["after"], False)))
         return F.struct(m["start"].alias("start"), (m["start"] + F.length(token)).alias("end"), token.alias("token"), sides.alias("contexts"))
 
-    return F.when(text.rlike("[0-9@]"), F.transform(located(text, IDENTIFIER), item))
+    return F.when(text.rlike(f"[0-9@]|{WRITTEN_AT}"), F.transform(located(text, IDENTIFIER), item))
 
 
 def _known_kind(token: Column) -> Column:
