@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ledgercast.llm import byte_bpe, digests, language, mixing, personal_data, quality_model, quality_rules, secret_scan, simhash, url_rules
+from ledgercast.llm import byte_bpe, digests, language, mixing, packing, personal_data, quality_model, quality_rules, secret_scan, simhash, source_divergence, url_rules
 from ledgercast.llm.columns import sha256_hex, text_or_empty
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+SEQUENCE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Which hosts and paths the page filter lets in and keeps out.
 PAGE_RULES = (
     ("allow", "org", "/"),
@@ -156,3 +157,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of all documents over four-word shingles, and the groups linked at four bits or fewer."""
     rows = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return rows.select("doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that are typical of each."""
+    return source_divergence.divergences(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents' tokens in pieces, packed into training sequences of 2,048; a digest stands for each piece's tokens."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], SEQUENCE_RANKS_FILE)
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), ranks)
+    digested = pieces.select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digested)
