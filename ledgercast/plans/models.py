@@ -109,13 +109,13 @@ def _feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipel
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ensemble's feature table on the prepared history: keys, label, sparse features."""
     table, _ = _feature_table(spark, data_dir)
-    return table
+    return table.drop("inputs")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both boosted-tree regressors fitted on the feature table, with their training predictions."""
     table, _ = _feature_table(spark, data_dir)
-    models = EN.fit_trees(EN.training_rows(table, len(EN.TREE_SEEDS)).persist())
+    models = EN.fit_trees(table)
     names = [f"pred_seed{s}" for s in EN.TREE_SEEDS]
     return EN.predict_trees(models, table, names).select(
         "date", F.col("store_key").alias("store_nbr"), F.col("family_key").alias("family"), "label", *names
@@ -125,7 +125,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature counts in each of the two fitted tree models."""
     table, vocab = _feature_table(spark, data_dir)
-    return EN.importances(EN.fit_trees(EN.training_rows(table, len(EN.TREE_SEEDS)).persist()), vocab)
+    return EN.importances(EN.fit_trees(table), vocab)
 
 
 def fit_stack(spark: SparkSession, data_dir: str) -> DataFrame:

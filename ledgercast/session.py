@@ -45,17 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def checkpoint_folder_set(spark: SparkSession) -> None:
+    """Let checkpoints go to the shared folder, unless the session already has a folder for them."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder and return it.
 
     Used after expensive, non-deterministic-to-recompute steps (such as the
     per-series fits) so later stages and retried tasks read the saved rows.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd"))
+    checkpoint_folder_set(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

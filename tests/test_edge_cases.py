@@ -8,7 +8,6 @@ import os
 import shutil
 
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import landing_key_parts
@@ -89,11 +88,12 @@ def test_text_is_no_metric(spark):
 
 
 def test_stack_of_two_trees_beats_a_constant(spark):
-    rows = [(DAY - dt.timedelta(days=i % 40), i, "f", float((i * 37) % 101 > 50) * 5 + (i % 7) * 0.1, Vectors.dense([(i * 37) % 101, i % 7])) for i in range(800)]
-    table = spark.createDataFrame(rows, ["date", "store_key", "family_key", "label", "features"])
+    rest = [0.0] * (len(ensemble.NUMERIC_FEATURES) + len(ensemble.CATEGORIES) - 2)
+    rows = [(DAY - dt.timedelta(days=i % 40), i, "f", float((i * 37) % 101 > 50) * 5 + (i % 7) * 0.1, [float((i * 37) % 101), float(i % 7), *rest]) for i in range(800)]
+    table = spark.createDataFrame(rows, ["date", "store_key", "family_key", "label", "inputs"])
     folds = ensemble.date_folds(table).groupBy("date").agg(F.count_distinct("fold").alias("n"), F.first("fold").alias("fold"))
     assert folds.where("n > 1").count() == 0 and folds.select("fold").distinct().count() == ensemble.N_FOLDS
     fitted = ensemble.fit_stack(table, k=2, n_trees=3)
-    assert len({model.uid for model in fitted.bases}) == 2
+    assert len(fitted.bases) == len(ensemble.TREE_SEEDS)
     spread, error = fitted.predict(table).agg(F.var_pop("label"), F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()
     assert error < 0.2 * spread
