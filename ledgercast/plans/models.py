@@ -100,7 +100,7 @@ def forecast_series_fitted(spark: SparkSession, data_dir: str, cutoff: dt.date =
 
 def _feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     fit = _history_fit(spark, data_dir)
-    rows = features_for(fit.prepared, M.fitted_values(fit.series, fit.models))
+    rows = features_for(fit.prepared, cut_lineage(M.fitted_values(fit.series, fit.models)))
     vocab = EN.fit_features(rows)
     path = f"{checkpoint_root(spark)}/features-{uuid4().hex}"
     return stored(EN.feature_table(vocab, rows), path), vocab
