@@ -54,8 +54,8 @@ def daily_arrivals(events: DataFrame, cutoff: dt.date = CUTOFF_DATE, datasets=DA
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """The first event of every (day, dataset) pair."""
-    w = Window.partitionBy("upload_date", "dataset").orderBy("event_time", "event_id")
-    return arrivals.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    first = F.min_by(F.struct(*arrivals.columns), F.struct("event_time", "event_id"))
+    return arrivals.groupBy("upload_date", "dataset").agg(first.alias("first")).select("first.*")
 
 
 def period_completeness(events: DataFrame, cutoff: dt.date = CUTOFF_DATE, datasets=DAILY_DATASETS) -> DataFrame:
