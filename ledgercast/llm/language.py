@@ -7,7 +7,6 @@ languages of that family, on the language.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -32,7 +31,6 @@ DIMENSIONS = 1 << 12
 TEXTS_AT_ONCE = 512
 # Texts to learn from, per language: about so many are drawn by a hash of the text.
 SAMPLE_PER_LANGUAGE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str) -> np.ndarray:
@@ -102,7 +100,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text; ``und`` and 0 for texts without a letter."""
         found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        rows = np.array([i for i, text in enumerate(texts) if text and LETTER.search(text)], int)
+        rows = np.array([i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))], int)
         if not len(rows) or not self.families.labels:
             return found, scores
         x = np.array([features(texts[i]) for i in rows], np.float32)

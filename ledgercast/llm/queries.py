@@ -105,17 +105,26 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     Null ids come last; rows of one id follow in the order of their texts' hash.
     """
     n = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / n for i in range(1, n)], 20 * n)).first()
-    starts = np.unique([cuts[0], *cuts[1]]) if cuts[0] is not None else np.zeros(1, np.int64)
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 20 * n)).first()[0]
+    cuts = np.unique(np.array(cuts or [0], np.int64))  # large ids are rounded here
+
+    @pandas_udf("int")
+    def near(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(np.int64), side="right"))
+
+    known = docs.where(F.col("doc_id").isNotNull())
+    starts = np.array(sorted(row[0] for row in known.groupBy(near("doc_id")).agg(F.min("doc_id").alias("start")).select("start").collect()) or [0], np.int64)
 
     @pandas_udf("array<int>")
-    def places(ids: pd.Series) -> pd.Series:
-        """The range of an id, and behind it the range that it visits."""
-        own = np.where(ids.isna(), len(starts) - 1, np.searchsorted(starts, ids.fillna(starts[-1]).astype("int64"), side="right") - 1)
-        visits = ids.notna().to_numpy() & (starts[own] == ids.fillna(-1).astype("int64").to_numpy())
+    def places(ids: pd.Series, known: pd.Series) -> pd.Series:
+        """The range of an id, and behind it the range that it visits; ids that are not known are in the last one."""
+        values, known = ids.to_numpy(np.int64), known.to_numpy(bool)
+        own = np.where(known, np.searchsorted(starts, values, side="right") - 1, len(starts) - 1)
+        visits = known & (starts[own] == values)
         return pd.Series([[a, (a - 1) % len(starts)] if b else [a] for a, b in zip(own.tolist(), visits, strict=True)], dtype=object)
 
-    rows = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"), digests.digests("text").alias("fingerprint"), F.posexplode(places("doc_id")).alias("visit", "range"))
+    place = places(F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long")), F.col("doc_id").isNotNull())
+    rows = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"), digests.digests("text").alias("fingerprint"), F.posexplode(place).alias("visit", "range"))
     order = Window.partitionBy("range").orderBy("visit", F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     rows = rows.withColumn("next_text", F.lead("text").over(order)).withColumn("next_fingerprint", F.lead("fingerprint").over(order))
     return rows.where("visit = 0").drop("visit", "range")

@@ -2,8 +2,10 @@
 
 The text is the first layer. Each layer is scanned for secrets and for parts
 that decode: percent escapes, Unicode escapes and base64, whose bytes may be
-compressed. What decodes becomes a layer of its own, until nothing new appears; a digest of each layer stops cycles. A secret of an inner layer is
-reported at the place of the encoded part in the text itself.
+compressed. What decodes becomes a layer of its own, until nothing new appears; a
+digest of each layer stops cycles. Large layers are decompressed and scanned in
+overlapping parts, so none is left out and memory stays bounded. A secret of an
+inner layer is reported at the place of the encoded part in the text itself.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import lzma
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import accumulate
 from urllib.parse import unquote_to_bytes
@@ -46,8 +49,10 @@ WRAPPED = re.compile(
 COMPRESSED = re.compile(r"H4sI|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r])|Qlpo|[/_]Td6WFoA")
 MARK = re.compile(r"[/_-]")
 
-# Memory for one compressed layer: what decompresses beyond it is read up to there.
-MAX_DECODED = 64 << 20
+# A compressed layer is read in parts of so many bytes; the next part begins with the end of the one before.
+PART_BYTES = 16 << 20
+OVERLAP = 1 << 20
+XZ_MEMORY = 256 << 20
 
 
 def _scan(text: str) -> list[tuple[int, int, str, int]]:
@@ -65,20 +70,44 @@ def _character(m: re.Match) -> str:
     return chr(code) if code < 0x110000 else m[0]
 
 
-def _expanded(data: bytes) -> bytes:
-    """``data`` without its compression, if it has one of the known heads."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
-        reader = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\0":
-        reader = lzma.LZMADecompressor(memlimit=MAX_DECODED)
-    else:
-        return data
-    try:
-        return reader.decompress(data, MAX_DECODED)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return data
+def _reader(head: bytes):
+    """A decompressor for data with one of the known heads."""
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and len(head) > 1 and int.from_bytes(head[:2], "big") % 31 == 0:
+        return zlib.decompressobj(47)
+    if head[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor(memlimit=XZ_MEMORY) if head[:6] == b"\xfd7zXZ\0" else None
+
+
+def _decompressed(data: bytes) -> Iterator[bytes]:
+    """What all compressed streams in a row hold, piece by piece, up to the first error."""
+    while reader := _reader(data[:6]):
+        try:
+            while not reader.eof:
+                piece = reader.decompress(data, PART_BYTES)
+                data = getattr(reader, "unconsumed_tail", b"")  # other decompressors keep the rest themselves
+                if piece:
+                    yield piece
+                elif not reader.eof:
+                    return
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            return
+        data = reader.unused_data
+
+
+def _expanded(data: bytes) -> Iterator[bytes]:
+    """``data`` without its compression in overlapping parts, or as it is if it has none."""
+    part, new = b"", 0
+    whole = True
+    for piece in _decompressed(data):
+        part, new, whole = part + piece, new + len(piece), False
+        if new >= PART_BYTES:
+            yield part
+            part, new = part[-OVERLAP:], 0
+    if whole:
+        yield data
+    elif new:
+        yield part
 
 
 def _inner(text: str):
@@ -120,7 +149,8 @@ def _decoded(lines: list[str]):
             continue
         done.add(at % 4)
         part = run[at : len(run) - ((len(run) - at) % 4 == 1)].replace("-", "+").replace("_", "/")
-        yield at, _expanded(base64.b64decode(part + "=" * (-len(part) % 4)))
+        for decoded in _expanded(base64.b64decode(part + "=" * (-len(part) % 4))):
+            yield at, decoded
 
 
 def _values(text: str) -> Counter:

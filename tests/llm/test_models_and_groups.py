@@ -177,3 +177,17 @@ def test_next_document_by_id(spark):
     odd = spark.createDataFrame([(5, "a"), (5, "a"), (None, None), (1, "b")], "doc_id long, text string")
     assert sorted(row.next_text for row in queries.with_next_document(odd).collect()) == ["", "a", "a", "b"]
     assert queries.with_next_document(odd.limit(0)).count() == 0
+
+
+def test_next_document_of_large_ids(spark):
+    ids = [(1 << 60) + 3 * i for i in range(2000)]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids] + [(None, "none")], "doc_id long, text string").repartition(5)
+    found = {row.doc_id: row.next_text for row in queries.with_next_document(docs).collect()}
+    assert found == {a: str(b) for a, b in zip(ids, ids[1:])} | {ids[-1]: "none", None: str(ids[0])}
+
+
+def test_numbers_are_no_letters(spark):
+    model = language.fit(spark.createDataFrame([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 9, "text string, lang string"))
+    texts = spark.createDataFrame([(text,) for text in ("² ½", "① Ⅷ", "12 !", "", None, "é", "日")], "text string")
+    found = {row[0]: row[1] for row in texts.select("text", language.predict(model, texts["text"])["lang"]).collect()}
+    assert {text for text, lang in found.items() if lang == "und"} == {"² ½", "① Ⅷ", "12 !", "", None}
