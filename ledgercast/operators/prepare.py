@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgercast.config import CANDIDATE_REGRESSORS, MOVING_AVERAGE_ROWS
 from ledgercast.functions.power import boxcox
+from ledgercast.operators.enrich import any_flag
 
 Scope = Sequence[str]
 
@@ -206,10 +207,6 @@ def description_effects(sums: DataFrame, scope: Scope = (), strict: bool = False
     return agg
 
 
-def any_holiday_flag() -> Column:
-    return (F.col("ntl_holiday") == 1) | (F.col("rgnl_holiday") == 1) | (F.col("lcl_holiday") == 1)
-
-
 def attach_hmv(df: DataFrame, effects: DataFrame, scope: Scope = ()) -> DataFrame:
     """``hmv`` = the description's effect where a holiday flag is set, else 0; no description gives 0.
 
@@ -218,7 +215,7 @@ def attach_hmv(df: DataFrame, effects: DataFrame, scope: Scope = ()) -> DataFram
     """
     e = effects.select(*scope, "description", F.col("effect").alias("_effect"))
     joined = df.join(F.broadcast(e), [*scope, "description"], "left")
-    hmv = F.when(F.col("description").isNull(), F.lit(0.0)).when(any_holiday_flag(), F.col("_effect")).otherwise(0.0)
+    hmv = F.when(F.col("description").isNull(), F.lit(0.0)).when(any_flag(), F.col("_effect")).otherwise(0.0)
     return joined.withColumn("hmv", hmv).drop("_effect")
 
 

@@ -40,12 +40,10 @@ SERIES_COLUMNS = (
 )
 
 
-def series_keys() -> Column:
-    """Both series keys of a fact row, as an array to explode."""
-    return F.array(
-        F.struct(F.lit("family").alias("level"), F.col("family").alias("series_key")),
-        F.struct(F.lit("store").alias("level"), store_key(F.col("store_nbr")).alias("series_key")),
-    )
+def series_keys(levels: Sequence[str] = ("family", "store")) -> Column:
+    """The series keys of a fact row, as an array to explode."""
+    key = {"family": F.col("family"), "store": store_key(F.col("store_nbr"))}
+    return F.array(*[F.struct(F.lit(level).alias("level"), key[level].alias("series_key")) for level in levels])
 
 
 def lookback_table(spark: SparkSession, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
@@ -57,10 +55,7 @@ def lookback_table(spark: SparkSession, lookback: Lookback = DEFAULT_LOOKBACK) -
 
 def explode_series(df: DataFrame, levels: Sequence[str] = ("family", "store")) -> DataFrame:
     """One row per fact row and level, with ``level`` and ``series_key`` in front."""
-    out = df.select(F.explode(series_keys()).alias("_k"), "*").select("_k.level", "_k.series_key", *df.columns)
-    if tuple(levels) != ("family", "store"):
-        out = out.where(F.col("level").isin(*levels))
-    return out
+    return df.select(F.explode(series_keys(levels)).alias("_k"), "*").select("_k.level", "_k.series_key", *df.columns)
 
 
 def after_lookback(df: DataFrame, starts: DataFrame, default: dt.date = DEFAULT_LOOKBACK.default) -> DataFrame:

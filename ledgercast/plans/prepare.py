@@ -9,6 +9,7 @@ SQL builders taking fitted powers, state the same results for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ledgercast.functions.power import boxcox, inverse_boxcox
 from ledgercast.operators import enrich as E
 from ledgercast.operators import prepare as PR
 from ledgercast.plans.enrichment import ENRICH_SALES_SQL
+from ledgercast.session import checkpoint_root, cut_lineage, stored
 from ledgercast.sources.tables import read_raw_tables, read_table
 
 # Fixed powers of the stand-alone transform queries.
@@ -102,20 +104,28 @@ def fit_prepare_state(spark: SparkSession, enriched: DataFrame):
 
 
 def fit_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched history power-transformed, with each row's holiday effect ``hmv``."""
-    prepared, _, _ = fit_prepare_state(spark, enriched_history(spark, data_dir))
-    return prepared.select(*PR.PREPARED_COLUMNS)
+    """The enriched history power-transformed, with each row's holiday effect ``hmv``.
+
+    Powers, effects and the prepared rows with their indicators are stored; the
+    result reads the stored rows.
+    """
+    path = f"{checkpoint_root(spark)}/prepared-{uuid4().hex}"
+    prepared, powers, effects = fit_prepare_state(spark, cut_lineage(enriched_history(spark, data_dir)))
+    fitted = [(name, power, "historical") for name, power in powers.items()]
+    stored(spark.createDataFrame(fitted, "column_name string, lmbda double, biweek string"), f"{path}/powers")
+    stored(effects, f"{path}/effects")
+    return stored(prepared, f"{path}/rows").select(*PR.PREPARED_COLUMNS)
 
 
 def apply_holiday_effect(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF_DATE) -> DataFrame:
     """Live rows with ``hmv``: stored effects from history, batch estimates per period for unseen ones."""
     t = read_raw_tables(spark, data_dir)
     enriched = E.enrich(t["daily_sales"], t["store_transactions"], t["oil_prices"], t["holidays_events"], t["stores"])
-    stored = PR.description_effects(PR.date_description_sums(_history(enriched, cutoff)))
+    of_history = PR.description_effects(PR.date_description_sums(_history(enriched, cutoff)))
     live = enriched.where(F.col("date") >= F.lit(cutoff)).withColumn("period_idx", P.period_idx(F.col("date"), cutoff))
     scope = ("period_idx",)
     batch = PR.description_effects(PR.date_description_sums(live, "sales", scope), scope, strict=True)
-    effects = PR.merged_effects(stored, batch, scope)
+    effects = PR.merged_effects(of_history, batch, scope)
     return PR.attach_hmv(live, effects, scope).select("date", "store_nbr", "family", "description", "hmv")
 
 
