@@ -5,12 +5,13 @@ numbers with their positions. Their matches are the seeds of a bootstrap: words
 that stand before or after many different identifiers of one kind, and hardly
 before or after other tokens of that sort, become lexical patterns ("fax:").
 Patterns and instances form a graph; confidence flows from known instances to
-patterns and from patterns to instances that no regular expression accepts, for
-a few rounds. Everything runs in SQL functions; the text is scanned once.
+patterns and from patterns to instances that no regular expression accepts, until
+a round changes nothing. Everything runs in SQL functions; the text is scanned once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,8 @@ SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 MIN_SUPPORT = 5  # different instances beside a context word, known or believed
 MIN_CONFIDENCE = 0.9
-ROUNDS = 3
+STEPS = 1000  # confidence and belief are whole numbers of 1/STEPS, so that the rounds come to an end
+BLOCK = 256  # matches that are placed together
 
 
 def _digits(hit: Column) -> Column:
@@ -77,15 +79,27 @@ def is_valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(values: Column, length: Column) -> Column:
+    """An array that is not empty as an array of arrays of at most ``length`` elements."""
+    return F.transform(F.sequence(F.lit(1), F.size(values), length), lambda first: F.slice(values, first, length))
+
+
 def located(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` as structs (start, end, hit, before, after): code points, and the text between matches.
 
     The pieces between the matches give the positions: a match starts where
-    all pieces and matches before it end.
+    all pieces and matches before it end. Appending copies an array, so matches
+    are gathered in blocks, and the time grows with their number.
     """
     steps = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     steps = steps.cast("array<struct<gap:string,hit:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast("struct<start:int,end:int,hit:string,before:string>").alias("open"), F.array().cast(MATCHES).alias("found"))
+    none, empty = F.lit(None).cast("struct<start:int,end:int,hit:string,before:string>"), F.array().cast(MATCHES)
+    start = F.struct(F.lit(0).alias("at"), none.alias("open"), F.array().cast(f"array<{MATCHES}>").alias("blocks"))
 
     def step(done: Column, part: Column) -> Column:
         last, begin = done["open"], done["at"] + F.length(part["gap"])
@@ -95,7 +109,11 @@ def located(text: Column, pattern: str) -> Column:
         open_ = F.when(part["hit"].isNotNull(), F.struct(begin.alias("start"), end.alias("end"), part["hit"].alias("hit"), part["gap"].alias("before")))
         return F.struct(end.alias("at"), open_.alias("open"), found.alias("found"))
 
-    return F.aggregate(steps, start, step, lambda done: done["found"])
+    def block(done: Column, parts: Column) -> Column:
+        begin = F.struct(done["at"].alias("at"), done["open"].alias("open"), empty.alias("found"))
+        return F.aggregate(parts, begin, step, lambda s: F.struct(s["at"].alias("at"), s["open"].alias("open"), F.array_append(done["blocks"], s["found"]).alias("blocks")))
+
+    return bound(steps, lambda s: F.aggregate(blocks(s, F.lit(BLOCK)), start, block, lambda done: F.flatten(done["blocks"])))
 
 
 def base_spans(text: Column) -> Column:
@@ -151,7 +169,7 @@ def learned_instances(tokens: DataFrame) -> DataFrame:
     A pattern's confidence for a kind is the belief in its instances of that
     kind, over that plus its instances that are certainly something else.
     Counting different instances, not occurrences, keeps copied documents from
-    making a pattern.
+    making a pattern. Confidence and belief only grow, in steps, so the rounds end.
     """
     edges = tokens.select("token", F.explode("contexts").alias("context")).where("context not in ('before ', 'after ')").distinct()
     edges = edges.withColumn("known", _known_kind(F.col("token"))).withColumn("possible", _possible_kinds(F.col("token")))
@@ -163,20 +181,24 @@ def learned_instances(tokens: DataFrame) -> DataFrame:
     seeds = seeds.select("context", "k.*").where("n_known > 0")
     open_ = edges.where(F.col("known").isNull()).select("token", "context", F.explode("possible").alias("kind"))
 
-    belief = None
-    for _ in range(ROUNDS):
+    belief = before = None
+    while True:
         scored = seeds.withColumn("extra", F.lit(0.0))
         if belief is not None:  # what earlier rounds found supports contexts as the seeds do, also those without any seed
-            extra = open_.join(belief, ["token", "kind"]).groupBy("context", "kind").agg(F.sum("belief").alias("more"))
+            extra = open_.join(belief, ["token", "kind"]).groupBy("context", "kind").agg((F.sum("belief") / STEPS).alias("more"))
             scored = seeds.join(extra, ["context", "kind"], "full")
             scored = scored.select("context", "kind", F.coalesce("n_known", F.lit(0)).alias("n_known"), F.coalesce("more", F.lit(0.0)).alias("extra"))
         support = F.col("n_known") + F.col("extra")
         good = scored.where(support >= MIN_SUPPORT).join(certain.select("context", "n_certain"), "context", "left")
-        good = good.select("context", "kind", (support / (F.coalesce("n_certain", F.lit(0)) + F.col("extra"))).alias("confidence"))
-        good = good.where(F.col("confidence") >= MIN_CONFIDENCE)
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(0.001)))))
-        belief = materialise(open_.join(good, ["context", "kind"]).groupBy("token", "kind").agg((1 - doubt).alias("belief")))
-    best = belief.where(F.col("belief") >= MIN_CONFIDENCE).groupBy("token").agg(F.max_by("kind", F.struct("belief", "kind")).alias("kind"))
+        confidence = support / (F.coalesce("n_certain", F.lit(0)) + F.col("extra"))
+        good = materialise(good.select("context", "kind", F.floor(confidence * STEPS).alias("confidence")).where(F.col("confidence") >= MIN_CONFIDENCE * STEPS))
+        state = good.agg(F.count("*"), F.sum("confidence")).first()
+        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence") / STEPS, F.lit(1 / STEPS)))))
+        belief = open_.join(good, ["context", "kind"]).groupBy("token", "kind").agg(F.round((1 - doubt) * STEPS).cast("long").alias("belief"))
+        if state == before or state[0] == 0:
+            break
+        before = state
+    best = belief.where(F.col("belief") >= MIN_CONFIDENCE * STEPS).groupBy("token").agg(F.max_by("kind", F.struct("belief", "kind")).alias("kind"))
     return best
 
 
@@ -194,9 +216,10 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     tokens = rows.select("id", "row_hash", F.explode("mentions").alias("m")).select("id", "row_hash", "m.*")
     accepted = learned_instances(tokens)
     rank = F.array_position(F.array(*[F.lit(kind) for kind in PATTERNS]), F.col("kind")).cast("int") - 1
-    spans = tokens.join(accepted, "token").select("row_hash", F.struct("start", rank.alias("rank"), "kind", "end").alias("span"))
-    spans = spans.groupBy("row_hash").agg(F.array_sort(F.collect_set("span")).alias("learned"))
-    return rows.join(spans, "row_hash", "left").select(F.col("id").alias(id_col), "row_hash", "base", F.coalesce("learned", F.array().cast(SPANS)).alias("learned"))
+    spans = tokens.join(accepted, "token").select(F.col("id").alias("of_id"), F.col("row_hash").alias("of_hash"), F.struct("start", rank.alias("rank"), "kind", "end").alias("span"))
+    spans = spans.groupBy("of_id", "of_hash").agg(F.array_sort(F.collect_set("span")).alias("learned"))
+    joined = rows.join(spans, (F.col("row_hash") == F.col("of_hash")) & F.col("id").eqNullSafe(F.col("of_id")), "left")
+    return joined.select(F.col("id").alias(id_col), "row_hash", "base", F.coalesce("learned", F.array().cast(SPANS)).alias("learned"))
 
 
 def as_text(spans: Column) -> Column:
@@ -205,25 +228,36 @@ def as_text(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; a span that starts inside an earlier one joins it."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    """``text`` with each span replaced by its kind in brackets; a span that starts inside an earlier one joins it.
+
+    Cutting a piece out of a string reads the string up to there. So blocks of
+    about the square root of the number of spans first cut their own part out.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
-        part = F.concat(state["done"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        done = F.when(span["start"] >= state["at"], part).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+        gap = F.substring(state["own"], state["at"] - state["origin"] + 1, span["start"] - state["at"])
+        done = F.when(span["start"] >= state["at"], F.concat(state["done"], gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise(state["done"])
+        return F.struct(state["own"].alias("own"), state["origin"].alias("origin"), F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+
+    def block(state: Column, part: Column) -> Column:
+        own = F.substring(text, state["at"] + 1, F.greatest(F.element_at(part, -1)["start"] - state["at"], F.lit(0)))
+        begin = F.struct(own.alias("own"), state["at"].alias("origin"), state["at"].alias("at"), F.lit("").alias("done"))
+        return F.aggregate(part, begin, step, lambda s: F.struct(s["at"].alias("at"), F.array_append(state["parts"], s["done"]).alias("parts")))
 
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+    length = F.ceil(F.sqrt(F.size(spans))).cast("int")
+    return F.when(F.size(spans) > 0, F.aggregate(blocks(spans, length), start, block, end)).otherwise(text)
 
 
 def mask(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all personal data in the text masked; the other columns and the null texts stay."""
     found = find(docs, id_col, text_col)
-    found = found.select(F.col("row_hash").alias("found_hash"), F.array_sort(F.concat("base", "learned")).alias("found_spans"))
-    found = materialise(found.where(F.size("found_spans") > 0).dropDuplicates(["found_hash"]))
+    found = found.select(F.col(id_col).alias("found_id"), F.col("row_hash").alias("found_hash"), F.array_sort(F.concat("base", "learned")).alias("found_spans"))
+    found = materialise(found.where(F.size("found_spans") > 0).dropDuplicates(["found_id", "found_hash"]))
     row, hashed = free_name(docs, "masked_row"), free_name(docs, "row_hash")
     rows = docs.select(F.struct(*docs.columns).alias(row), F.xxhash64(F.col(id_col), text_or_empty(F.col(text_col))).alias(hashed))
-    joined = rows.join(found, F.col(hashed) == F.col("found_hash"), "left")
+    joined = rows.join(found, (F.col(hashed) == F.col("found_hash")) & F.col(row)[id_col].eqNullSafe(F.col("found_id")), "left")
     text = F.col(row)[text_col]
     new = F.when(F.col("found_spans").isNull(), text).otherwise(masked(text, F.col("found_spans")))
     return joined.select(*[new.alias(name) if name == text_col else F.col(row)[name].alias(name) for name in docs.columns])

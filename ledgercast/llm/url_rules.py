@@ -8,6 +8,8 @@ digests, and the full digests confirm a match. The longest matching rule decides
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,10 @@ def path_of(url: Column) -> Column:
 
 def _expressions(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
     """Host suffixes of so many labels with path prefixes of so many characters, as the rules have them."""
-    labels = F.size(F.split(host, r"\.", -1))
-    parts = [
-        F.when((labels >= n) & (F.length(path) >= chars), F.concat(F.substring_index(host, ".", -n), F.substring(path, 1, chars)))
-        for n, chars in shapes
-    ]
-    return F.array_compact(F.array(*parts)) if parts else F.array().cast("array<string>")
+    wanted = F.from_json(F.lit(json.dumps([{"labels": n, "chars": chars} for n, chars in shapes])), "array<struct<labels:int,chars:int>>")
+    fits = lambda shape: (F.size(F.split(host, r"\.", -1)) >= shape["labels"]) & (F.length(path) >= shape["chars"])
+    suffix = lambda shape: F.call_function("substring_index", host, F.lit("."), -shape["labels"])
+    return F.transform(F.filter(wanted, fits), lambda shape: F.concat(suffix(shape), F.substring(path, F.lit(1), shape["chars"])))
 
 
 def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", otherwise: str = "allow") -> DataFrame:
