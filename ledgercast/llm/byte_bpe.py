@@ -4,7 +4,8 @@ The different pieces of a batch are laid out as rows of numpy matrices, padded
 to a few widths. In each round every row merges its leftmost pair of the lowest
 rank; the rank comes from a hash table of all pairs that make a token. Merged
 rows lose a column, finished rows leave the matrix. Pieces longer than the
-widest matrix are merged with a heap, which gives the same tokens.
+widest matrix are merged with a heap, which gives the same tokens: the time of a
+matrix row grows with the square of its width.
 
 Tokens are kept as little-endian unsigned 32-bit integers in one binary value
 per text, the usual form of token files.
@@ -35,7 +36,7 @@ SPLIT = regex.compile(
 # The same for texts of Latin letters, where the classes of the faster standard module mean the same.
 LATIN_SPLIT = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 LATIN = re.compile("[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
-WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
+WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024, 2048, 4096)
 CHARS_AT_ONCE = 1 << 22
 NO_RANK = np.int32(2**31 - 1)
 
