@@ -90,8 +90,8 @@ class Votes:
 class LanguageModel:
     """Machines between families, and between the languages of each family."""
 
-    def __init__(self, texts: list[str], languages: list[str]):
-        x = np.array([features(text) for text in texts], np.float32).reshape(-1, DIMENSIONS)
+    def __init__(self, x: np.ndarray, languages: list[str]):
+        """Learn from rows of ``features`` and their languages."""
         languages = np.array(languages, object)
         family = np.array([FAMILY_OF.get(code, code) for code in languages], object)
         self.families = Votes(x, family)
@@ -119,19 +119,32 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     """Learn from about ``per_language`` texts of each language in ``labelled``, or all where there are fewer.
 
     Rows without a language or a letter in the text don't count. The sample
-    follows a hash of the text, so that it is the same for the same rows.
+    follows a hash of the text, so that it is the same for the same rows; copies
+    of a text count once. Only the texts' features leave the tasks, so that long
+    texts need no more memory than short ones.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+
+    @pandas_udf("binary")
+    def described(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(text).tobytes() for text in texts], dtype=object)
+
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).withColumn("key", F.xxhash64("text"))
     share = F.lit(0.0)
-    for lang, n in rows.groupBy("lang").count().collect():
+    for lang, n in rows.groupBy("lang").agg(F.approx_count_distinct("key")).collect():
         share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = sorted(rows.where(draw < share).collect())
-    return LanguageModel([row["text"] for row in sample], [row["lang"] for row in sample])
+    draw = F.pmod(F.col("key"), F.lit(1 << 20)) / float(1 << 20)
+    drawn = rows.where(draw < share).dropDuplicates(["key", "lang"])
+    sample = sorted(drawn.select("key", "lang", described("text").alias("x")).collect())
+    x = np.frombuffer(b"".join(row["x"] for row in sample), np.float32).reshape(-1, DIMENSIONS)
+    return LanguageModel(x, [row["lang"] for row in sample])
 
 
 def predict(model: LanguageModel, text: Column) -> Column:
-    """Struct (lang, score) of each text; ``und`` and 0 for null texts and texts without a letter."""
+    """Struct (lang, score) of each text; ``und`` and 0 for null texts and texts without a letter.
+
+    Texts are read whole; a text takes memory of about ten times its length for
+    the time of its own count. Of languages with equal votes the first by name wins.
+    """
 
     @pandas_udf("lang string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:

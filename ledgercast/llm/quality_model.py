@@ -164,10 +164,13 @@ class AdditiveModel:
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
-    """Learn from rows (features, label); rows with a null label don't count."""
+    """Learn from about ``sample_rows`` rows with ``features`` and ``label``; rows with a null label don't count.
+
+    A hash of the whole row draws the sample, so that copies under other ids are drawn one by one.
+    """
     rows = labelled.where("label is not null")
     share = min(1.0, sample_rows / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64("features"), F.lit(1 << 20)) / float(1 << 20)
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)) / float(1 << 20)
     sample = sorted(rows.where(draw < share).select("features", "label").collect())
     x = np.array([row["features"] for row in sample], float).reshape(-1, len(FEATURES))
     return AdditiveModel(x, np.array([row["label"] for row in sample], float))

@@ -134,11 +134,11 @@ def test_languages_of_unseen_texts():
     draw = random.Random(1)
     rows = [(invented(draw, syllables, draw.randrange(3, 60)), lang) for lang, syllables in LANGUAGES.items() for _ in range(120)]
     draw.shuffle(rows)
-    model = language.LanguageModel([text for text, _ in rows[:240]], [lang for _, lang in rows[:240]])
+    model = language.LanguageModel(np.array([language.features(text) for text, _ in rows[:240]]), [lang for _, lang in rows[:240]])
     found, scores = model.predict([text for text, _ in rows[240:]])
     assert np.mean([a == b for a, (_, b) in zip(found, rows[240:], strict=True)]) > 0.97 and ((0 <= scores) & (scores <= 1)).all()
     assert model.predict([None, "", "12 !?", "ß"])[0][:3] == ["und"] * 3
-    assert language.LanguageModel([], []).predict(["text"])[0] == ["und"]
+    assert language.LanguageModel(np.zeros((0, language.DIMENSIONS), np.float32), []).predict(["text"])[0] == ["und"]
 
 
 def test_quality_scores_of_unseen_texts(spark):
