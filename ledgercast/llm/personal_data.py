@@ -246,8 +246,8 @@ def masked(text: Column, spans: Column) -> Column:
         return F.aggregate(part, begin, step, lambda s: F.struct(s["at"].alias("at"), F.array_append(state["parts"], s["done"]).alias("parts")))
 
     end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    length = F.ceil(F.sqrt(F.size(spans))).cast("int")
-    return F.when(F.size(spans) > 0, F.aggregate(blocks(spans, length), start, block, end)).otherwise(text)
+    length = lambda spans: F.ceil(F.sqrt(F.size(spans))).cast("int")
+    return bound(spans, lambda s: F.when(F.size(s) > 0, F.aggregate(bound(length(s), lambda n: blocks(s, n)), start, block, end)).otherwise(text))
 
 
 def mask(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
