@@ -30,6 +30,33 @@ def test_fit_recovers_known_parameters():
     assert r["sigma2"] == pytest.approx(1.0, abs=0.15)
 
 
+@pytest.mark.parametrize("gaps", [0, 5, 40])
+def test_filter_of_one_pair_agrees_with_the_one_of_many(gaps):
+    rng = np.random.default_rng(5)
+    data, seen = rng.normal(size=(150, 3)), np.ones(150, bool)
+    seen[rng.choice(150, gaps, replace=False)] = False
+    for theta, seasonal in ((-0.4, -0.7), (1.0, -1.0), (0.0, 0.3)):
+        products, log_root, expected = M.filter_ma(data, seen, np.array([theta]), np.array([seasonal]))
+        one = M.filter_one(data, seen, theta, seasonal)
+        np.testing.assert_allclose(one[0], products[0], rtol=1e-8, atol=1e-8)
+        assert one[1] == pytest.approx(log_root[0], abs=1e-9)
+        np.testing.assert_allclose(one[2], expected[:, 0], atol=1e-9)
+
+
+@pytest.mark.parametrize("n", [9, 14, 15, 120])
+def test_shocks_of_all_candidates_follow_the_plain_recursion(n):
+    rng = np.random.default_rng(n)
+    data, theta, seasonal = rng.normal(size=(n, 2)), np.repeat([-1.0, -0.3, 0.6], 15), np.tile(np.linspace(-1, 1, 15), 3)
+    found = M._shock_products(data, theta, seasonal)
+    for a, b, products in zip(theta, seasonal, found, strict=True):
+        shocks = np.zeros((n + 8, 10))
+        shocks[np.arange(8), 9 - np.arange(8)] = 1.0
+        for t in range(n):
+            shocks[t + 8, :2] = data[t]
+            shocks[t + 8] -= a * shocks[t + 7] + b * shocks[t + 1] + a * b * shocks[t]
+        np.testing.assert_allclose(products, shocks[8:].T @ shocks[8:], rtol=1e-8, atol=1e-8)
+
+
 def test_short_series_is_marked_not_fitted():
     assert M.fit_one(np.arange(10.0), np.zeros((10, 0)))["status"] == "too_short"
 
