@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from ledgercast.operators import prepare as PR
 from ledgercast.plans import prepare as Q
+from ledgercast.session import saved
 from tests.oracle import assert_same, run_sql
 
 
@@ -64,3 +67,12 @@ def test_daily_mean_sales_counts_fan_out(spark, odd_dir):
     _, rows = run_sql("SELECT count(*) FROM daily_sales s LEFT JOIN holidays_events h ON s.date = h.date", odd_dir)
     total = Q.daily_mean_sales(spark, odd_dir).groupBy().sum("n_rows").collect()[0][0]
     assert total == rows[0][0]
+
+
+def test_saved_rows_are_columnar(spark):
+    rows = spark.range(20_000).selectExpr("id", "cast(id % 7 as double) AS low", "concat('store ', id % 5) AS name", "cast(null AS int) AS gap")
+    kept = saved(rows)
+    assert kept.dtypes == rows.dtypes
+    assert kept.exceptAll(rows).isEmpty() and kept.count() == 20_000
+    paths = [path.removeprefix("file:") for path in kept.inputFiles()]
+    assert paths and sum(map(os.path.getsize, paths)) < 20_000 * 12  # a row in memory takes more than 50 bytes
