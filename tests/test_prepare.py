@@ -10,6 +10,7 @@ import pytest
 from ledgercast.operators import prepare as PR
 from ledgercast.plans import prepare as Q
 from ledgercast.session import saved
+from ledgercast.sources.tables import spread
 from tests.oracle import assert_same, run_sql
 
 
@@ -76,3 +77,10 @@ def test_saved_rows_are_columnar(spark):
     assert kept.exceptAll(rows).isEmpty() and kept.count() == 20_000
     paths = [path.removeprefix("file:") for path in kept.inputFiles()]
     assert paths and sum(map(os.path.getsize, paths)) < 20_000 * 12  # a row in memory takes more than 50 bytes
+
+
+def test_long_work_on_rows_has_a_partition_for_each_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores + 3)
+    assert spread(many) is many
