@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgercast.operators import ensemble as EN
 from ledgercast.operators import models as M
 from ledgercast.plans import series as S
+from ledgercast.plans.models import features_for
 
 
 def _simulate(n, theta, seasonal, beta, rng):
@@ -78,3 +80,13 @@ def test_seasonal_naive_forecast_follows_the_recursion(spark, odd_dir):
                 assert got[(level, key, h)] == pytest.approx(u[-1], rel=1e-9, abs=1e-9)
                 checked += 1
     assert checked > 0
+
+
+def test_few_predictions_are_broadcast_to_the_feature_rows(spark, capsys):
+    days = spark.range(3_000_000).where("id % 1000000 = 7")  # by its plan alone this table looks large
+    columns = ["'family' AS level", "string(id % 1000000) AS series_key", "date_add(date'2017-01-01', int(id / 1000000)) AS date", "double(id) AS fitted"]
+    cols = [*EN.NUMERIC_FEATURES[:-4], "sales", "cluster", "city", "state"]
+    prepared = spark.range(200_000_000).selectExpr("date_add(date'2017-01-01', int(id)) AS date", "id AS store_nbr", "string(id) AS family", *[f"string(id) AS {c}" for c in cols]).where("store_nbr < 2")
+    rows = features_for(prepared, days.selectExpr(*columns))
+    rows.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
