@@ -97,3 +97,14 @@ def test_stack_of_two_trees_beats_a_constant(spark):
     assert len(fitted.bases) == len(ensemble.TREE_SEEDS)
     spread, error = fitted.predict(table).agg(F.var_pop("label"), F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()
     assert error < 0.2 * spread
+
+
+def test_the_stack_predicts_each_held_out_row_once(spark, monkeypatch):
+    rest = [0.0] * (len(ensemble.NUMERIC_FEATURES) + len(ensemble.CATEGORIES) - 1)
+    rows = [(DAY - dt.timedelta(days=i % 10), float(i % 7), [float(i % 7), *rest]) for i in range(200)]
+    table = spark.createDataFrame(rows, ["date", "label", "inputs"])
+    predicted, predict = spark.sparkContext.accumulator(0), ensemble.unseen_predictions
+    counted = F.udf(lambda fold: predicted.add(1) or fold, "int")
+    monkeypatch.setattr(ensemble, "unseen_predictions", lambda models, inputs, fold: predict(models, inputs, counted(fold)))
+    ensemble.fit_stack(table, k=2, n_trees=1)
+    assert predicted.value == 200
