@@ -22,7 +22,7 @@ from ledgercast.operators import prepare as PR
 from ledgercast.operators import series as S
 from ledgercast.plans.enrichment import ENRICH_SALES_SQL, enrich_sales
 from ledgercast.plans.prepare import enriched_history, fit_prepare_state
-from ledgercast.session import cut_lineage
+from ledgercast.session import cut_lineage, saved
 from ledgercast.sources.tables import read_table
 
 # Power used by the stand-in log-error score, and the stand-in stacker.
@@ -57,7 +57,7 @@ def store_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def varying_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series on the prepared history: the candidate regressors that are not constant."""
-    prepared, _, _ = fit_prepare_state(spark, enriched_history(spark, data_dir))
+    prepared, _, _ = fit_prepare_state(spark, saved(enriched_history(spark, data_dir)))
     series = S.build_series(spark, prepared, ("hmv", "exists_promotion", "exists_transaction"))
     return PR.varying(series)
 

@@ -9,6 +9,7 @@ import pytest
 
 from ledgercast.operators import prepare as PR
 from ledgercast.plans import prepare as Q
+from ledgercast.plans import series as SQ
 from ledgercast.session import saved
 from ledgercast.sources.tables import spread
 from tests.oracle import assert_same, run_sql
@@ -84,3 +85,11 @@ def test_long_work_on_rows_has_a_partition_for_each_core(spark):
     assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == cores
     many = spark.range(100).repartition(cores + 3)
     assert spread(many) is many
+
+
+def test_varying_regressors_enriches_the_history_once(spark, sf_small, monkeypatch):
+    read, fit = [], SQ.fit_prepare_state
+    monkeypatch.setattr(SQ, "fit_prepare_state", lambda spark, rows: read.extend(rows.inputFiles()) or fit(spark, rows))
+    found = SQ.varying_regressors(spark, sf_small)
+    assert read and not any("daily_sales" in path for path in read)
+    assert {row["level"] for row in found.collect()} == {"family", "store"}
